@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import DEFAULT_WINDOW_SECONDS
 from ..functions.windows import window_end, window_start
@@ -111,5 +110,4 @@ __all__ = [
     "enriched_sales",
     "sales_with_city",
     "sales_with_performance",
-    "F",
 ]
