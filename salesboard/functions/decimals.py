@@ -9,6 +9,8 @@ depend on partitioning or addition order.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -24,9 +26,34 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Amounts are nearly always whole thousandths; those take an exact arithmetic path.
+MILLI_DECIMAL = DecimalType(22, 3)
+_MILLI = Decimal("0.001")
+_FAST_LIMIT = 1e12
+
+
+def is_whole_milli(x: Column | str) -> Column:
+    """True when the double is the nearest double to a decimal with at most 3 decimals (|x| < 1e12).
+
+    For such a value that decimal has at most 15 significant digits, so it is
+    the value's 15-digit decimal, and it equals rint(x * 1000) thousandths.
+    """
+    c = _col(x)
+    return (F.abs(c) < F.lit(_FAST_LIMIT)) & ((F.rint(c * F.lit(1000.0)) / F.lit(1000.0)) == c)
+
+
+def _milli_decimal(x: Column) -> Column:
+    return F.rint(x * F.lit(1000.0)).cast("long").cast(DecimalType(18, 0)) * F.lit(_MILLI)
+
+
+def _formatted_decimal(x: Column) -> Column:
+    return F.format_string("%.15g", x).try_cast(WIDE_DECIMAL)
+
+
 def decimal15(x: Column | str) -> Column:
     """The double as its 15-significant-digit decimal; null for null, NaN and infinities."""
-    return F.format_string("%.15g", _col(x)).try_cast(WIDE_DECIMAL)
+    c = _col(x)
+    return F.when(is_whole_milli(c), _milli_decimal(c).cast(WIDE_DECIMAL)).otherwise(_formatted_decimal(c))
 
 
 def round_half_away(dec: Column, target: DecimalType = AMOUNT_TYPE) -> Column:
@@ -45,8 +72,20 @@ def to_percent(x: Column | str) -> Column:
 
 
 def exact_sum(x: Column | str) -> Column:
-    """Aggregate: exact sum of the amounts' 15-digit decimals."""
-    return F.sum(decimal15(x))
+    """Aggregate: exact sum of the amounts' 15-digit decimals.
+
+    Whole-thousandth amounts are summed as DECIMAL(22,3), which Spark adds
+    on its long-backed fast path; any other finite amount is summed
+    separately at 18 decimals. Null, NaN and infinite amounts add nothing.
+    """
+    c = _col(x)
+    fast = F.sum(F.when(is_whole_milli(c), _milli_decimal(c)))
+    slow = F.sum(F.when(~is_whole_milli(c), _formatted_decimal(c)))
+    any_value = F.count(decimal15(c)) > 0
+    total = F.coalesce(fast.cast(WIDE_DECIMAL), F.lit(0).cast(WIDE_DECIMAL)) + F.coalesce(
+        slow, F.lit(0).cast(WIDE_DECIMAL)
+    )
+    return F.when(any_value, total.cast(WIDE_DECIMAL))
 
 
 def rounded_sum(x: Column | str) -> Column:
