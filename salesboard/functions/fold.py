@@ -18,7 +18,7 @@ def fold_array(values: Column) -> Column:
     """Fold an ordered array of doubles: v1, then (acc + vk) / 2. Null for an empty array."""
     return F.aggregate(
         F.slice(values, 2, F.greatest(F.size(values), F.lit(1))),
-        F.element_at(values, 1),
+        F.try_element_at(values, F.lit(1)),
         lambda acc, x: (acc + x) / F.lit(2.0),
     )
 
