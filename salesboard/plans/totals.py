@@ -24,18 +24,30 @@ def default_run_ts(sales: DataFrame) -> Column:
     return F.lit(latest).cast("timestamp")
 
 
-def _run_ts(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None) -> Column:
+def _run_ts(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None, reported: bool = False) -> Column:
+    """The stamp for inserted and changed rows: the given run_ts, else the current time.
+
+    When the stamp is part of a reported result (reported=True) and no run_ts
+    is given, the deterministic default_run_ts is used instead of the clock.
+    """
     if run_ts is not None:
         return F.lit(run_ts).cast("timestamp_ntz")
-    return default_run_ts(read_table(spark, data_dir, "sale_arrivals"))
+    if reported:
+        return default_run_ts(read_table(spark, data_dir, "sale_arrivals"))
+    return F.current_timestamp()
 
 
 def city_upsert_state(
-    spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None, seconds: int = DEFAULT_WINDOW_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    run_ts: dt.datetime | None = None,
+    seconds: int = DEFAULT_WINDOW_SECONDS,
+    reported_stamp: bool = False,
 ) -> DataFrame:
     """Stored city totals after adding every window's city sums (full state)."""
     state = totals.city_state_from_table(read_table(spark, data_dir, "city_totals"))
-    return totals.upsert_city(state, sales_with_city(spark, data_dir), seconds, _run_ts(spark, data_dir, run_ts))
+    stamp = _run_ts(spark, data_dir, run_ts, reported_stamp)
+    return totals.upsert_city(state, sales_with_city(spark, data_dir), seconds, stamp)
 
 
 def seller_upsert_state(
@@ -60,25 +72,23 @@ def seller_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_updated_stamp(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Audit stamp per city after the upsert: run_ts where a delta arrived, else the stored stamp."""
-    return city_upsert_state(spark, data_dir, run_ts).select("city_name", "stamped", "last_updated")
+    return city_upsert_state(spark, data_dir, run_ts, reported_stamp=True).select(
+        "city_name", "stamped", "last_updated"
+    )
 
 
 def sales_aggregation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch run's result: both boards' totals after adding all landed sales."""
-    sales = read_table(spark, data_dir, "sale_arrivals")
-    enriched = enrich_on_arrival(
-        sales, read_table(spark, data_dir, "location_changes"), read_table(spark, data_dir, "target_changes")
-    )
-    run_ts = default_run_ts(sales)
+    run_ts = F.current_timestamp()
     city = totals.upsert_city(
         totals.city_state_from_table(read_table(spark, data_dir, "city_totals")),
-        enriched,
+        sales_with_city(spark, data_dir),
         DEFAULT_WINDOW_SECONDS,
         run_ts,
     )
     seller = totals.upsert_seller(
         totals.seller_state_from_table(read_table(spark, data_dir, "seller_totals")),
-        enriched,
+        sales_with_performance(spark, data_dir),
         DEFAULT_WINDOW_SECONDS,
         run_ts,
     )
