@@ -32,3 +32,8 @@ def window_start(ts: Column | str, seconds: int) -> Column:
 def window_end(ts: Column | str, seconds: int) -> Column:
     """window_start(ts) + seconds, as a TIMESTAMP."""
     return F.timestamp_micros(bucket_micros(ts, seconds) + F.lit(int(seconds) * 1_000_000))
+
+
+def utc_wall_time(ts: Column | str) -> Column:
+    """A TIMESTAMP instant as TIMESTAMP_NTZ holding its UTC wall-clock time, whatever the session zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import DEFAULT_WINDOW_SECONDS
 from ..functions.decimals import AMOUNT_TYPE, PERCENT_TYPE, to_percent
+from ..functions.windows import utc_wall_time
 from ..operators import aggregate, totals
 from ..operators.enrich import SALE_COLUMNS, enrich_on_arrival, rejected_sales
 from ..sinks.snapshots import SnapshotTable, append_once
@@ -18,10 +19,10 @@ from .enrichment import sales_with_city, sales_with_performance
 
 def default_run_ts(sales: DataFrame) -> Column:
     """Deterministic run stamp when none is given: the latest arrival among the run's sales."""
-    latest = sales.agg(F.max("arrival_ts").alias("m")).first()["m"]
+    latest = sales.agg(F.max(F.unix_micros("arrival_ts")).alias("m")).first()["m"]
     if latest is None:
-        return F.current_timestamp()
-    return F.lit(latest).cast("timestamp")
+        return utc_wall_time(F.current_timestamp())
+    return utc_wall_time(F.timestamp_micros(F.lit(latest)))
 
 
 def _run_ts(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None, reported: bool = False) -> Column:
@@ -31,10 +32,10 @@ def _run_ts(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None, repo
     is given, the deterministic default_run_ts is used instead of the clock.
     """
     if run_ts is not None:
-        return F.lit(run_ts).cast("timestamp_ntz")
+        return F.lit(run_ts.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
     if reported:
         return default_run_ts(read_table(spark, data_dir, "sale_arrivals"))
-    return F.current_timestamp()
+    return utc_wall_time(F.current_timestamp())
 
 
 def city_upsert_state(
@@ -79,7 +80,7 @@ def last_updated_stamp(spark: SparkSession, data_dir: str, run_ts: dt.datetime |
 
 def sales_aggregation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch run's result: both boards' totals after adding all landed sales."""
-    run_ts = F.current_timestamp()
+    run_ts = utc_wall_time(F.current_timestamp())
     city = totals.upsert_city(
         totals.city_state_from_table(read_table(spark, data_dir, "city_totals")),
         sales_with_city(spark, data_dir),

@@ -8,7 +8,9 @@ batch's files are then moved beside the input folder: accepted files to
 finished/, rejected files to error/. The file list of one batch is bounded
 by maxFilesPerTrigger, so the moves are driver-side metadata operations only.
 
-A drop's id comes from its file name, `<drop_id>__<original name>`.
+A drop's id comes from its file name, `<drop_id>__<original name>`. A batch
+replayed after its files were moved finds them missing, reads nothing, and
+its landing is already committed.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ def drop_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.csv")
+        .option("ignoreMissingFiles", "true")
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .load(input_dir)
         .select(F.col("path").alias("source_path"), F.col("content").cast("string").alias("content"))
@@ -85,7 +88,6 @@ def start_csv_stream(
     """Run the pickup; finished/ and error/ are created beside input_dir."""
     parent = os.path.dirname(input_dir.rstrip("/"))
     finished, error = f"{parent}/finished", f"{parent}/error"
-    spark.conf.set("spark.sql.files.ignoreMissingFiles", "true")
     stream = drop_stream(spark, input_dir, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: process_drops(df, out_dir, finished, error, bid)
