@@ -5,91 +5,74 @@ A fact at instant t takes the version of its key with the greatest
 applies, and among tied versions the highest sequence wins. Later versions
 never restate a fact.
 
-Plan. Versions become validity intervals that are cut at time-bucket
-boundaries, so the join is an equi-join on (key, bucket) plus a range
-condition, and every fact matches at most one interval:
-
-* versions inside a bucket get [ts, next ts in the same bucket), the last one
-  open to the end of the bucket;
-* for every (key, bucket) that holds facts, a carry-in interval covers the
-  bucket's start up to its first version, holding the key's last version from
-  an earlier bucket (a window over the small per-(key, bucket) summary).
-
-The interval side is small and derived from the changelog; Spark's size-based
-planning (static estimates, then adaptive execution on measured shuffle size)
-broadcasts it when it is small and otherwise shuffles both sides on
-(key, bucket), where adaptive skew-join handling splits a hot key's
-bucket on the fact side. No key has to fit in one task.
+Plan. Each version becomes a validity interval [its ts, the key's next ts)
+(computed per key and time bucket, see changelog.with_next_ts). Then:
+
+* closed intervals are exploded over the time buckets (a day by default)
+  they overlap, and joined on (key, bucket) with a range condition;
+* each key's last version is open-ended; there is exactly one per key, so
+  it is joined on the key alone with `ts >= valid_from`.
+
+Every fact matches at most one interval in each join and the closed match,
+when there is one, is the applicable version. The facts are scanned once.
+
+Both interval tables derive from the changelog. They are broadcast only when
+a bounded row count proves them small (at most `broadcast_rows`); otherwise
+the joins shuffle on their keys and adaptive execution splits a hot key's
+partitions on the fact side. No key's history has to fit in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.windows import DAY_SECONDS, bucket_micros
+from .changelog import with_next_ts
+
+BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast df when a bounded count shows at most max_rows rows; else ask for a shuffle join."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df.hint("shuffle_hash")
 
 
 def version_intervals(
     versions: DataFrame,
-    fact_buckets: DataFrame,
     key: str,
     value_cols: Sequence[str],
     ts: str = "arrival_ts",
     seq: str = "arrival_seq",
     bucket_seconds: int = DAY_SECONDS,
-) -> DataFrame:
-    """Bucket-cut validity intervals: columns _k, _b, _from, _to (null = bucket end), values."""
+) -> tuple[DataFrame, DataFrame]:
+    """(closed, open) intervals.
+
+    closed: _k, _b, _from, _to and values, one row per bucket a non-empty
+    closed interval overlaps; open: _k, _from and values, one row per key.
+    """
+    size = int(bucket_seconds) * 1_000_000
     v = versions.select(
-        F.col(key).alias("_k"),
-        F.col(ts).alias("_ts"),
-        F.col(seq).alias("_seq"),
-        *[F.col(c) for c in value_cols],
+        F.col(key).alias("_k"), F.col(ts).alias("_ts"), F.col(seq).alias("_seq"), *[F.col(c) for c in value_cols]
     ).where(F.col("_k").isNotNull())
-    v = v.withColumn("_b", bucket_micros("_ts", bucket_seconds))
-
-    in_bucket = Window.partitionBy("_k", "_b").orderBy("_ts", "_seq")
-    inner = v.select(
+    v = with_next_ts(v, "_k", "_ts", "_seq", "_to", bucket_seconds)
+    closed = v.where(F.col("_to").isNotNull() & (F.col("_to") > F.col("_ts")))
+    first_b = bucket_micros("_ts", bucket_seconds)
+    last_b = F.unix_micros("_to") - F.lit(1)
+    last_b = last_b - F.pmod(last_b, F.lit(size))
+    closed = closed.select(
         "_k",
-        "_b",
+        F.explode(F.sequence(first_b, last_b, F.lit(size))).alias("_b"),
         F.col("_ts").alias("_from"),
-        F.lead("_ts").over(in_bucket).alias("_to"),
+        "_to",
         *value_cols,
     )
-
-    packed = F.struct(*[F.col(c) for c in value_cols])
-    summary = v.groupBy("_k", "_b").agg(
-        F.max_by(packed, F.struct("_ts", "_seq")).alias("_last"),
-        F.min("_ts").alias("_first_ts"),
-    )
-    wanted = fact_buckets.select("_k", "_b").where(F.col("_k").isNotNull()).distinct()
-    grid = (
-        wanted.withColumn("_last", F.lit(None).cast(summary.schema["_last"].dataType))
-        .withColumn("_first_ts", F.lit(None).cast("timestamp"))
-        .withColumn("_wanted", F.lit(True))
-        .unionByName(summary.withColumn("_wanted", F.lit(False)))
-        .groupBy("_k", "_b")
-        .agg(
-            F.max("_wanted").alias("_wanted"),
-            F.first("_last", ignorenulls=True).alias("_last"),
-            F.min("_first_ts").alias("_first_ts"),
-        )
-    )
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        grid.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier))
-        .where(F.col("_wanted") & F.col("_carry").isNotNull())
-        .select(
-            "_k",
-            "_b",
-            F.timestamp_micros(F.col("_b")).alias("_from"),
-            F.col("_first_ts").alias("_to"),
-            *[F.col("_carry").getField(c).alias(c) for c in value_cols],
-        )
-    )
-    return inner.unionByName(carry)
+    open_ = v.where(F.col("_to").isNull()).select("_k", F.col("_ts").alias("_from"), *value_cols)
+    return closed, open_
 
 
 def asof_join(
@@ -103,31 +86,40 @@ def asof_join(
     version_seq: str = "arrival_seq",
     matched_col: str | None = None,
     bucket_seconds: int = DAY_SECONDS,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Left as-of join of facts with a versioned dimension; keeps every fact row.
 
     Adds value_cols (null when no version applies) and, if matched_col is
     given, a boolean telling whether a version applied. Keys compare exactly.
     """
-    facts_b = facts.withColumn("_fb", bucket_micros(fact_ts, bucket_seconds))
-    fact_buckets = facts_b.select(F.col(fact_key).alias("_k"), F.col("_fb").alias("_b"))
-    intervals = version_intervals(
-        versions, fact_buckets, version_key, value_cols, version_ts, version_seq, bucket_seconds
-    ).withColumn("_hit", F.lit(True))
-    renamed = intervals.select(
-        "_k", "_b", "_from", "_to", "_hit", *[F.col(c).alias("_v_" + c) for c in value_cols]
+    closed, open_ = version_intervals(versions, version_key, value_cols, version_ts, version_seq, bucket_seconds)
+    closed = closed.select(
+        F.col("_k").alias("_ck"), F.col("_b").alias("_cb"), F.col("_from").alias("_cf"), F.col("_to").alias("_ct"),
+        F.lit(True).alias("_chit"), *[F.col(c).alias("_c_" + c) for c in value_cols],
     )
-    cond = (
-        (facts_b[fact_key] == renamed["_k"])
-        & (facts_b["_fb"] == renamed["_b"])
-        & (renamed["_from"] <= facts_b[fact_ts])
-        & (renamed["_to"].isNull() | (facts_b[fact_ts] < renamed["_to"]))
+    open_ = open_.select(
+        F.col("_k").alias("_ok"), F.col("_from").alias("_of"), F.lit(True).alias("_ohit"),
+        *[F.col(c).alias("_o_" + c) for c in value_cols],
+    )
+    closed = bounded_broadcast(closed, broadcast_rows)
+    open_ = bounded_broadcast(open_, broadcast_rows)
+    facts_b = facts.withColumn("_fb", bucket_micros(fact_ts, bucket_seconds))
+    on_closed = (
+        (facts_b[fact_key] == closed["_ck"])
+        & (facts_b["_fb"] == closed["_cb"])
+        & (closed["_cf"] <= facts_b[fact_ts])
+        & (facts_b[fact_ts] < closed["_ct"])
     )
-    joined = facts_b.join(renamed, cond, "left")
+    joined = facts_b.join(closed, on_closed, "left")
+    on_open = (joined[fact_key] == open_["_ok"]) & (open_["_of"] <= joined[fact_ts])
+    joined = joined.join(open_, on_open, "left")
+    hit_closed = F.coalesce(F.col("_chit"), F.lit(False))
     out = joined
     for c in value_cols:
-        out = out.withColumn(c, F.col("_v_" + c))
+        out = out.withColumn(c, F.when(hit_closed, F.col("_c_" + c)).otherwise(F.col("_o_" + c)))
     if matched_col:
-        out = out.withColumn(matched_col, F.coalesce(F.col("_hit"), F.lit(False)))
-    drop = ["_fb", "_k", "_b", "_from", "_to", "_hit"] + ["_v_" + c for c in value_cols]
+        out = out.withColumn(matched_col, hit_closed | F.coalesce(F.col("_ohit"), F.lit(False)))
+    drop = ["_fb", "_ck", "_cb", "_cf", "_ct", "_chit", "_ok", "_of", "_ohit"]
+    drop += ["_c_" + c for c in value_cols] + ["_o_" + c for c in value_cols]
     return out.drop(*drop)

@@ -20,15 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.windows import DAY_SECONDS, bucket_micros
 
-_B = "_bucket"
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+_B = "_cl_bucket"
 
 
 def latest_state(
@@ -66,11 +58,11 @@ def with_next_ts(
     firsts = df.groupBy(key, _B).agg(F.min(ts).alias("_first"))
     across = Window.partitionBy(key).orderBy(_B)
     firsts = firsts.select(
-        F.col(key).alias("_k"), F.col(_B).alias("_b"), F.lead("_first").over(across).alias("_next_bucket")
+        F.col(key).alias("_nx_k"), F.col(_B).alias("_nx_b"), F.lead("_first").over(across).alias("_next_bucket")
     )
-    joined = df.join(firsts, df[key].eqNullSafe(firsts["_k"]) & (df[_B] == firsts["_b"]), "left")
+    joined = df.join(firsts, df[key].eqNullSafe(firsts["_nx_k"]) & (df[_B] == firsts["_nx_b"]), "left")
     return joined.withColumn(out, F.coalesce(F.col("_next_in"), F.col("_next_bucket"))).drop(
-        "_next_in", "_k", "_b", "_next_bucket", _B
+        "_next_in", "_nx_k", "_nx_b", "_next_bucket", _B
     )
 
 
@@ -91,16 +83,16 @@ def with_previous(
     lasts = df.groupBy(key, _B).agg(F.max_by(packed, F.struct(F.col(ts), F.col(seq))).alias("_last"))
     across = Window.partitionBy(key).orderBy(_B)
     lasts = lasts.select(
-        F.col(key).alias("_k"),
-        F.col(_B).alias("_b"),
+        F.col(key).alias("_pv_k"),
+        F.col(_B).alias("_pv_b"),
         F.lag(F.struct(F.col("_last").alias("v"))).over(across).alias("_prev_bucket"),
     )
-    joined = df.join(lasts, df[key].eqNullSafe(lasts["_k"]) & (df[_B] == lasts["_b"]), "left")
+    joined = df.join(lasts, df[key].eqNullSafe(lasts["_pv_k"]) & (df[_B] == lasts["_pv_b"]), "left")
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_bucket"))
     joined = joined.withColumn("_prev", prev).withColumn("has_prev", F.col("_prev").isNotNull())
     for c in value_cols:
         joined = joined.withColumn(prefix + c, F.col("_prev").getField("v").getField(c))
-    return joined.drop("_prev_in", "_k", "_b", "_prev_bucket", "_prev", _B)
+    return joined.drop("_prev_in", "_pv_k", "_pv_b", "_prev_bucket", "_prev", _B)
 
 
 def values_differ(a: Column, b: Column) -> Column:
