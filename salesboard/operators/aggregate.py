@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.decimals import AMOUNT_TYPE, exact_sum, round_half_away, to_percent
 from ..functions.fold import fold_array, halving_fold
 from ..functions.windows import window_start
+from .asof import bounded_broadcast
 
 FOLD_TAIL = 128
 
@@ -102,12 +103,44 @@ def city_running_totals(city_windows: DataFrame) -> DataFrame:
     )
 
 
-def seller_running_totals(seller_windows: DataFrame) -> DataFrame:
-    """All-time total per seller and the rounded fold of its latest window."""
-    return seller_windows.groupBy("seller_id").agg(
-        F.sum("window_total").try_cast(AMOUNT_TYPE).alias("total_amount"),
-        F.max_by("fold", "window_start").alias("_latest_fold"),
-    ).select("seller_id", "total_amount", to_percent("_latest_fold").alias("avg_performance"))
+def latest_window_sales(windowed: DataFrame, key: str = "seller_id") -> DataFrame:
+    """The sales of each key's latest window (rows with window_start).
+
+    The latest start per key is a partial-aggregated max (one row per key);
+    an equi semi-join on (key, window_start) keeps only that window's sales,
+    so order-dependent work touches one window per key.
+    """
+    latest = windowed.groupBy(key).agg(F.max("window_start").alias("_latest")).select(
+        F.col(key).alias("_lk"), "_latest"
+    )
+    latest = bounded_broadcast(latest)
+    cond = (windowed[key] == latest["_lk"]) & (windowed["window_start"] == latest["_latest"])
+    return windowed.join(latest, cond, "left_semi")
+
+
+def latest_window_folds(enriched: DataFrame, seconds: int) -> DataFrame:
+    """Per seller: the start and unrounded fold of its latest window."""
+    latest = latest_window_sales(with_window(enriched, seconds))
+    return latest.groupBy("seller_id", "window_start").agg(
+        halving_fold(F.col("arrival_ts"), F.col("arrival_seq"), F.col("performance")).alias("fold")
+    )
+
+
+def seller_running_totals(seller_windows: DataFrame, latest_folds: DataFrame | None = None) -> DataFrame:
+    """All-time total per seller and the rounded fold of its latest window.
+
+    seller_windows holds (window_start, seller_id, window_total) and, unless
+    latest_folds is given, the fold of every window.
+    """
+    if latest_folds is None:
+        return seller_windows.groupBy("seller_id").agg(
+            F.sum("window_total").try_cast(AMOUNT_TYPE).alias("total_amount"),
+            F.max_by("fold", "window_start").alias("_latest_fold"),
+        ).select("seller_id", "total_amount", to_percent("_latest_fold").alias("avg_performance"))
+    sums = seller_windows.groupBy("seller_id").agg(F.sum("window_total").try_cast(AMOUNT_TYPE).alias("total_amount"))
+    return sums.join(latest_folds.select("seller_id", "fold"), "seller_id", "left").select(
+        "seller_id", "total_amount", to_percent("fold").alias("avg_performance")
+    )
 
 
 __all__ = [
@@ -118,5 +151,7 @@ __all__ = [
     "rollup_records",
     "city_running_totals",
     "seller_running_totals",
+    "latest_window_sales",
+    "latest_window_folds",
     "fold_array",
 ]

@@ -57,8 +57,9 @@ def seller_running_totals(
     spark: SparkSession, data_dir: str, seconds: int = DEFAULT_WINDOW_SECONDS
 ) -> DataFrame:
     """All-time total per seller with the rounded fold of its latest window."""
-    windows = aggregate.seller_window_folds(sales_with_performance(spark, data_dir), seconds)
-    return aggregate.seller_running_totals(windows)
+    sales = sales_with_performance(spark, data_dir)
+    windows = aggregate.window_sums(sales, "seller_id", seconds)
+    return aggregate.seller_running_totals(windows, aggregate.latest_window_folds(sales, seconds))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
