@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.decimals import AMOUNT_TYPE, exact_sum, round_half_away, to_percent
-from ..functions.fold import fold_array, halving_fold
+from ..functions.fold import continue_fold, fold_array, halving_fold, ordered_values
 from ..functions.windows import window_start
 from .asof import bounded_broadcast
 
@@ -36,14 +36,18 @@ def window_sums(
 
 
 def seller_window_folds(enriched: DataFrame, seconds: int, with_sums: bool = True) -> DataFrame:
-    """Per (window_start, seller_id): fold of performance in arrival order, sums and counts."""
-    aggs = [
-        halving_fold(F.col("arrival_ts"), F.col("arrival_seq"), F.col("performance")).alias("fold"),
-        F.count(F.lit(1)).alias("n_sales"),
-    ]
+    """Per (window_start, seller_id): fold of performance in arrival order, sale count and sum.
+
+    Folds are exact and bounded per task (certified_folds); counts and sums
+    use partial aggregation.
+    """
+    windowed = with_window(enriched, seconds)
+    aggs = [F.count(F.lit(1)).alias("n_sales")]
     if with_sums:
         aggs.append(round_half_away(exact_sum("sale_amount"), AMOUNT_TYPE).alias("window_total"))
-    return with_window(enriched, seconds).groupBy("window_start", "seller_id").agg(*aggs)
+    sums = windowed.groupBy("window_start", "seller_id").agg(*aggs)
+    folds = certified_folds(windowed, ["window_start", "seller_id"])
+    return sums.join(folds, ["window_start", "seller_id"])
 
 
 def truncated_seller_folds(enriched: DataFrame, seconds: int, tail: int = FOLD_TAIL) -> DataFrame:
@@ -70,6 +74,79 @@ def truncated_seller_folds(enriched: DataFrame, seconds: int, tail: int = FOLD_T
     return tails.join(sums, ["window_start", "seller_id"])
 
 
+CERTIFY_TAILS = (128, 2200)
+
+
+def _tail_values(windowed: DataFrame, keys: list[str], tail: int) -> DataFrame:
+    newest = Window.partitionBy(*keys).orderBy(F.col("arrival_ts").desc(), F.col("arrival_seq").desc())
+    return (
+        windowed.withColumn("_rank", F.row_number().over(newest))
+        .where(F.col("_rank") <= tail)
+        .groupBy(*keys)
+        .agg(ordered_values(F.col("arrival_ts"), F.col("arrival_seq"), F.col("performance")).alias("_tail"))
+    )
+
+
+def _halve(acc, x):
+    return (acc + x) / F.lit(2.0)
+
+
+def certified_folds(
+    windowed: DataFrame, keys: list[str], tails=CERTIFY_TAILS, seeds: DataFrame | None = None
+) -> DataFrame:
+    """Exact halving folds per group without collecting a large group whole.
+
+    One fold step x -> fl(x + p) / 2 is monotone in x, and every accumulator
+    lies between the smallest and largest value folded so far. Folding only
+    the newest L values from the group's minimum and from its maximum
+    therefore brackets the true fold; when both give the same double, that
+    double is the exact fold. Groups of at most L values are folded whole.
+    Groups whose bracket stays open try the next, longer tail, and only the
+    groups still open after the last tail are collected whole. Tails are
+    taken with a rank filter that Spark applies in every task before the
+    shuffle, and min / max / count use partial aggregation.
+
+    seeds (keys + _seed) continues a stored fold: the seed precedes the
+    group's values and joins the bracket.
+    """
+    stats = windowed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("performance").alias("_lo"), F.max("performance").alias("_hi")
+    )
+    if seeds is not None:
+        stats = stats.join(seeds.select(*keys, "_seed"), keys, "left").select(
+            *keys,
+            "_n",
+            F.least("_lo", "_seed").alias("_lo"),
+            F.greatest("_hi", "_seed").alias("_hi"),
+            "_seed",
+        )
+    else:
+        stats = stats.withColumn("_seed", F.lit(None).cast("double"))
+    results = []
+    pending = stats
+    remaining = windowed
+    for tail in tails:
+        tails_df = _tail_values(remaining, keys, tail).join(pending, keys)
+        whole = F.col("_n") <= F.lit(tail)
+        from_lo = F.aggregate(F.col("_tail"), F.col("_lo"), _halve)
+        from_hi = F.aggregate(F.col("_tail"), F.col("_hi"), _halve)
+        fold = F.when(whole, continue_fold(F.col("_seed"), F.col("_tail"))).when(from_lo == from_hi, from_lo)
+        decided = tails_df.withColumn("fold", fold)
+        results.append(decided.where(F.col("fold").isNotNull()).select(*keys, "fold"))
+        pending = decided.where(F.col("fold").isNull()).select(*keys, "_n", "_lo", "_hi", "_seed")
+        remaining = windowed.join(pending.select(*keys), keys, "left_semi")
+    rest = (
+        remaining.groupBy(*keys)
+        .agg(ordered_values(F.col("arrival_ts"), F.col("arrival_seq"), F.col("performance")).alias("_all"))
+        .join(pending.select(*keys, "_seed"), keys)
+        .select(*keys, continue_fold(F.col("_seed"), F.col("_all")).alias("fold"))
+    )
+    out = rest
+    for part in results:
+        out = part.unionByName(out)
+    return out
+
+
 def rollup_records(enriched: DataFrame, seconds: int) -> DataFrame:
     """The reduced record of every window group on both boards.
 
@@ -118,12 +195,10 @@ def latest_window_sales(windowed: DataFrame, key: str = "seller_id") -> DataFram
     return windowed.join(latest, cond, "left_semi")
 
 
-def latest_window_folds(enriched: DataFrame, seconds: int) -> DataFrame:
-    """Per seller: the start and unrounded fold of its latest window."""
+def latest_window_folds(enriched: DataFrame, seconds: int, seeds: DataFrame | None = None) -> DataFrame:
+    """Per seller: the start and unrounded fold of its latest window (continued from seeds if given)."""
     latest = latest_window_sales(with_window(enriched, seconds))
-    return latest.groupBy("seller_id", "window_start").agg(
-        halving_fold(F.col("arrival_ts"), F.col("arrival_seq"), F.col("performance")).alias("fold")
-    )
+    return certified_folds(latest, ["seller_id", "window_start"], seeds=seeds)
 
 
 def seller_running_totals(seller_windows: DataFrame, latest_folds: DataFrame | None = None) -> DataFrame:

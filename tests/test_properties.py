@@ -97,3 +97,25 @@ def test_boards_conserve_accepted_amounts(spark):
     assert city.agg(F.sum("total_amount")).first()[0] == expected
     assert seller.agg(F.sum("total_amount")).first()[0] == expected
     assert enriched.count() == len(accepted)
+
+
+def test_certified_folds_equal_sequential_folds(spark):
+    rng = random.Random(5)
+    groups = {
+        "small": [rng.uniform(-10, 300) for _ in range(50)],
+        "mid": [rng.uniform(-10, 300) for _ in range(300)],
+        "large": [rng.uniform(0, 5000) for _ in range(3000)],
+        "zero_tail": [rng.uniform(1, 900) for _ in range(400)] + [0.0] * 500,
+        "long_zero_tail": [rng.uniform(1, 900) for _ in range(100)] + [0.0] * 2500,
+        "constant": [7.25] * 1000,
+    }
+    rows = [(g, i, v) for g, values in groups.items() for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "seller_id string, arrival_seq long, performance double").withColumns(
+        {"arrival_ts": F.timestamp_seconds(F.lit(0)), "window_start": F.timestamp_seconds(F.lit(0))}
+    )
+    got = {r["seller_id"]: r["fold"] for r in aggregate.certified_folds(df, ["window_start", "seller_id"]).collect()}
+    for g, values in groups.items():
+        acc = values[0]
+        for v in values[1:]:
+            acc = (acc + v) / 2
+        assert got[g] == acc, g
