@@ -35,16 +35,28 @@ def window_sums(
     return with_window(enriched, seconds).groupBy("window_start", key).agg(*aggs)
 
 
-def seller_window_folds(enriched: DataFrame, seconds: int, with_sums: bool = True) -> DataFrame:
+CERTIFY_ABOVE_SECONDS = 3600
+
+
+def seller_window_folds(
+    enriched: DataFrame, seconds: int, with_sums: bool = True, certified: bool | None = None
+) -> DataFrame:
     """Per (window_start, seller_id): fold of performance in arrival order, sale count and sum.
 
-    Folds are exact and bounded per task (certified_folds); counts and sums
-    use partial aggregation.
+    Short windows bound a group in time, so their values are collected in one
+    aggregation pass. Long windows (over an hour by default) grow with the
+    data; their folds come from certified_folds, exact and bounded per task.
+    Counts and sums use partial aggregation either way.
     """
+    if certified is None:
+        certified = seconds > CERTIFY_ABOVE_SECONDS
     windowed = with_window(enriched, seconds)
     aggs = [F.count(F.lit(1)).alias("n_sales")]
     if with_sums:
         aggs.append(round_half_away(exact_sum("sale_amount"), AMOUNT_TYPE).alias("window_total"))
+    if not certified:
+        aggs.append(halving_fold(F.col("arrival_ts"), F.col("arrival_seq"), F.col("performance")).alias("fold"))
+        return windowed.groupBy("window_start", "seller_id").agg(*aggs)
     sums = windowed.groupBy("window_start", "seller_id").agg(*aggs)
     folds = certified_folds(windowed, ["window_start", "seller_id"])
     return sums.join(folds, ["window_start", "seller_id"])
@@ -195,10 +207,24 @@ def latest_window_sales(windowed: DataFrame, key: str = "seller_id") -> DataFram
     return windowed.join(latest, cond, "left_semi")
 
 
-def latest_window_folds(enriched: DataFrame, seconds: int, seeds: DataFrame | None = None) -> DataFrame:
+def latest_window_folds(
+    enriched: DataFrame, seconds: int, seeds: DataFrame | None = None, certified: bool | None = None
+) -> DataFrame:
     """Per seller: the start and unrounded fold of its latest window (continued from seeds if given)."""
+    if certified is None:
+        certified = seconds > CERTIFY_ABOVE_SECONDS
     latest = latest_window_sales(with_window(enriched, seconds))
-    return certified_folds(latest, ["seller_id", "window_start"], seeds=seeds)
+    keys = ["seller_id", "window_start"]
+    if certified:
+        return certified_folds(latest, keys, seeds=seeds)
+    values = latest.groupBy(*keys).agg(
+        ordered_values(F.col("arrival_ts"), F.col("arrival_seq"), F.col("performance")).alias("_values")
+    )
+    if seeds is None:
+        return values.select(*keys, fold_array(F.col("_values")).alias("fold"))
+    return values.join(seeds.select(*keys, "_seed"), keys, "left").select(
+        *keys, continue_fold(F.col("_seed"), F.col("_values")).alias("fold")
+    )
 
 
 def seller_running_totals(seller_windows: DataFrame, latest_folds: DataFrame | None = None) -> DataFrame:

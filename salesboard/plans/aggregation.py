@@ -87,10 +87,8 @@ def daily_seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     A seller's day grows with the data, so its fold is computed exactly from
     bounded tails (see aggregate.certified_folds) rather than collected whole.
     """
-    windowed = aggregate.with_window(sales_with_performance(spark, data_dir), DAY_SECONDS)
-    sums = aggregate.window_sums(windowed.drop("window_start"), "seller_id", DAY_SECONDS, count_col="n_sales")
-    folds = aggregate.certified_folds(windowed, ["window_start", "seller_id"])
-    return sums.join(folds, ["window_start", "seller_id"]).select(
+    folds = aggregate.seller_window_folds(sales_with_performance(spark, data_dir), DAY_SECONDS, certified=True)
+    return folds.select(
         "window_start", "seller_id", F.col("window_total").alias("day_total"), "n_sales", "fold"
     )
 
