@@ -86,7 +86,7 @@ def truncated_seller_folds(enriched: DataFrame, seconds: int, tail: int = FOLD_T
     return tails.join(sums, ["window_start", "seller_id"])
 
 
-CERTIFY_TAILS = (128, 2200)
+CERTIFY_TAILS = (2200,)
 
 
 def _tail_values(windowed: DataFrame, keys: list[str], tail: int) -> DataFrame:

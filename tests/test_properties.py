@@ -113,9 +113,12 @@ def test_certified_folds_equal_sequential_folds(spark):
     df = spark.createDataFrame(rows, "seller_id string, arrival_seq long, performance double").withColumns(
         {"arrival_ts": F.timestamp_seconds(F.lit(0)), "window_start": F.timestamp_seconds(F.lit(0))}
     )
-    got = {r["seller_id"]: r["fold"] for r in aggregate.certified_folds(df, ["window_start", "seller_id"]).collect()}
-    for g, values in groups.items():
-        acc = values[0]
-        for v in values[1:]:
-            acc = (acc + v) / 2
-        assert got[g] == acc, g
+    keys = ["window_start", "seller_id"]
+    for tails in (aggregate.CERTIFY_TAILS, (3,), (3, 40)):
+        # Short tails leave most brackets open, so the whole-group path is checked too.
+        got = {r["seller_id"]: r["fold"] for r in aggregate.certified_folds(df, keys, tails=tails).collect()}
+        for g, values in groups.items():
+            acc = values[0]
+            for v in values[1:]:
+                acc = (acc + v) / 2
+            assert got[g] == acc, (g, tails)
