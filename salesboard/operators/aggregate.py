@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ..functions.decimals import AMOUNT_TYPE, exact_sum, round_half_away, to_percent
 from ..functions.fold import continue_fold, fold_array, halving_fold, ordered_values
 from ..functions.windows import window_start
-from .asof import bounded_broadcast
 
 FOLD_TAIL = 128
 
@@ -197,12 +196,13 @@ def latest_window_sales(windowed: DataFrame, key: str = "seller_id") -> DataFram
 
     The latest start per key is a partial-aggregated max (one row per key);
     an equi semi-join on (key, window_start) keeps only that window's sales,
-    so order-dependent work touches one window per key.
+    so order-dependent work touches one window per key. The per-key table is
+    derived from the whole fact table, so it is not counted up front: adaptive
+    execution broadcasts it when its measured shuffle output is small.
     """
     latest = windowed.groupBy(key).agg(F.max("window_start").alias("_latest")).select(
         F.col(key).alias("_lk"), "_latest"
     )
-    latest = bounded_broadcast(latest)
     cond = (windowed[key] == latest["_lk"]) & (windowed["window_start"] == latest["_latest"])
     return windowed.join(latest, cond, "left_semi")
 
