@@ -160,3 +160,26 @@ def test_target_cancelled_by_null(frames):
     assert joined["has_target"] is True
     assert joined["monthly_target"] is None
     assert joined["performance"] == 0.0
+
+
+def test_stop_between_city_and_seller_write(spark, frames, scratch_dir):
+    sales, locations, targets = frames
+
+    def config(boards):
+        return sales_job.SalesStreamConfig(
+            out_dir=scratch_dir, location_changes=lambda s: locations, target_changes=lambda s: targets, boards=boards
+        )
+
+    full = config(("city", "seller"))
+    sales_job.process_batch(full, sales.where("arrival_seq <= 3"), 0)
+    # Batch 1 stops after the city write: only the city table commits it.
+    sales_job.process_batch(config(("city",)), sales.where("arrival_seq > 3"), 1)
+    assert full.city_table().is_committed(spark, 1) and not full.seller_table().is_committed(spark, 1)
+    # The restart replays batch 1: the city table is left alone, the seller table catches up.
+    wrote = sales_job.process_batch(full, sales.where("arrival_seq > 3"), 1)
+    assert wrote["city_totals"] is False and wrote["seller_totals"] is True
+    boards = {(r[0], r[1]): (r[2], r[3]) for r in sales_job.final_boards(spark, full).collect()}
+    assert boards[("city", "Beta")] == (Decimal("580.00"), None)
+    assert boards[("city", "Pending...")] == (Decimal("280.00"), None)
+    assert boards[("seller", "1")] == (Decimal("1050.00"), Decimal("30.00"))
+    assert boards[("seller", "2")] == (Decimal("50.00"), Decimal("0.00"))
