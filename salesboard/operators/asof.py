@@ -42,6 +42,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFram
     return df.hint("shuffle_hash")
 
 
+def _small_together(frames: Sequence[DataFrame], max_rows: int) -> bool:
+    """One bounded count over several tables; their shared subplans are computed once."""
+    ones = [f.select(F.lit(1).alias("_one")) for f in frames]
+    union = ones[0]
+    for other in ones[1:]:
+        union = union.unionByName(other)
+    return union.limit(max_rows + 1).count() <= max_rows
+
+
 def version_intervals(
     versions: DataFrame,
     key: str,
@@ -102,8 +111,10 @@ def asof_join(
         F.col("_k").alias("_ok"), F.col("_from").alias("_of"), F.lit(True).alias("_ohit"),
         *[F.col(c).alias("_o_" + c) for c in value_cols],
     )
-    closed = bounded_broadcast(closed, broadcast_rows)
-    open_ = bounded_broadcast(open_, broadcast_rows)
+    if _small_together([closed, open_], broadcast_rows):
+        closed, open_ = F.broadcast(closed), F.broadcast(open_)
+    else:
+        closed, open_ = closed.hint("shuffle_hash"), open_.hint("shuffle_hash")
     facts_b = facts.withColumn("_fb", bucket_micros(fact_ts, bucket_seconds))
     on_closed = (
         (facts_b[fact_key] == closed["_ck"])
