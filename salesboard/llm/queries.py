@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesboard.llm import sentencepieces
+from salesboard.llm import quality, sentencepieces
 from salesboard.sources.tables import read_table
 
 
@@ -23,3 +23,15 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(sentencepieces.decode(F.col("ids"), model_path), 256).alias("decoded_sha256"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measurements, its failed rules, and whether the prose policy keeps it."""
+    judged = quality.ledger(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select(
+        "doc_id",
+        *(F.col("ledger")[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        (~quality.passes("length-and-repetition-1")).alias("base_failed"),
+        quality.passes("prose-1").alias("kept"),
+        F.col("ledger")["failures"].cast("long").alias("failures"),
+    )
