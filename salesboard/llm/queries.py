@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesboard.llm import quality, sentencepieces
+from salesboard.llm import licences, quality, sentencepieces, url_rules
 from salesboard.sources.tables import read_table
 
 
@@ -35,3 +35,40 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.passes("prose-1").alias("kept"),
         F.col("ledger")["failures"].cast("long").alias("failures"),
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page allowed or blocked, with the rule for its place on the web or the unwanted name of its host."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = url_rules.judge(pages, [*url_rules.PLACES, *url_rules.UNWANTED_HOSTS])
+    by_place = F.col("rule").isin([rule.name for rule in url_rules.PLACES])
+    return judged.select(
+        "page_id",
+        "host",
+        "path",
+        F.when(by_place, F.col("rule")).alias("rule"),
+        F.coalesce("verdict", F.lit("allow")).alias("verdict"),
+        F.when(~by_place, F.col("rule")).alias("unwanted_host"),
+    )
+
+
+def licence_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence names and grants: where names stand, and the labels of both."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    templates = [*licences.NAMES, *licences.GRANTS]
+    counts = licences.document_counts(documents, templates)
+    found = licences.scan(documents, templates, counts).select("doc_id", "licences.n_words", "licences.found")
+    labels = F.array(*(F.lit(template.label) for template in templates))
+    joined = lambda hits: F.array_join(F.array_sort(F.array_distinct(F.transform(hits, lambda x: F.get(labels, x["template"])))), ",")
+    names = F.filter("found", lambda x: x["template"] < len(licences.NAMES))
+    starts = F.transform(names, lambda x: x["start"].cast("long"))
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        joined(names).alias("base_labels"),
+        joined(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["share"])), F.lit(0.0)).alias("score"),
+    )
