@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesboard.llm import licences, quality, sentencepieces, url_rules
+from salesboard.llm import languages, licences, quality, sentencepieces, url_rules
 from salesboard.sources.tables import read_table
 
 
@@ -72,3 +72,12 @@ def licence_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         joined(F.col("found")).alias("labels"),
         F.coalesce(F.array_max(F.transform("found", lambda x: x["share"])), F.lit(0.0)).alias("score"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's main language and its share, learned from the three quarters of the ids that aren't held out."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = languages.learn(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), languages.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.languages")

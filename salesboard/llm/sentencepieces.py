@@ -12,9 +12,11 @@ A null text has null ids. An empty text has no ids.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
@@ -23,7 +25,10 @@ from sentencepiece import SentencePieceProcessor
 MARK = "▁"
 
 #: Words a task remembers before it starts a new table; bounds the table's memory, not the result.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 300_000
+
+#: Rows that are Python objects at one time.
+ROWS = 256
 
 
 def crossing_pieces(model: SentencePieceProcessor) -> list[str]:
@@ -32,29 +37,37 @@ def crossing_pieces(model: SentencePieceProcessor) -> list[str]:
     return [piece for piece in pieces if re.search(f"[^{MARK}]{MARK}", piece)]
 
 
-class WordTable(dict):
-    """Ids by marked word, written without its first mark; a missing word is segmented when it is looked up."""
+class WordTable:
+    """The ids of marked words, as the bytes of 32-bit numbers; words are written without their first mark."""
 
     def __init__(self, model: SentencePieceProcessor):
-        super().__init__()
         self.model = model
-        self.mark_alone = [model.piece_to_id(MARK)]
-
-    def __missing__(self, word: str) -> list[int]:
+        self.ids: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of some texts; every word that the table lacks is segmented once for all of them."""
+        if len(self.ids) > WORDS_KEPT:
+            self.ids.clear()
+        texts = [marked_words(text) for text in texts]
+        new = list(set(chain.from_iterable(texts)) - self.ids.keys())
+        self.ids.update(zip(new, (array("i", ids).tobytes() for ids in self.model.encode(new, num_threads=1)), strict=True))
         # The library puts one mark before what it encodes, except before an empty text.
-        ids = self[word] = self.model.encode(word) if word else self.mark_alone
-        return ids
+        self.ids[""] = array("i", [self.model.piece_to_id(MARK)]).tobytes()
+        return [b"".join(map(self.ids.__getitem__, words)) for words in texts]
+
+
+def marked_words(text: str | None) -> list[str]:
+    if not text:
+        return []
+    words = text.split(" ")
+    if "" in words or MARK in text:
+        # Several marks in a row belong to the word after them.
+        words = [word[1:] for word in re.findall(" +[^ ]*", " " + text.replace(MARK, " "))]
+    return words
 
-    def encode(self, text: str) -> list[int]:
-        if not text:
-            return []
-        words = text.split(" ")
-        if "" in words or MARK in text:
-            # Several marks in a row belong to the word after them.
-            words = [word[1:] for word in re.findall(" +[^ ]*", " " + text.replace(MARK, " "))]
-        if len(self) > WORDS_KEPT:
-            self.clear()
-        return list(chain.from_iterable(map(self.__getitem__, words)))
+
+def in_slices(batch: pa.Array, convert: Callable[[list], pa.Array]) -> pa.Array:
+    return pa.concat_arrays([convert(batch.slice(at, ROWS).to_pylist()) for at in range(0, len(batch), ROWS)] or [convert([])])
 
 
 def encode(text: Column, model_path: str) -> Column:
@@ -66,8 +79,15 @@ def encode(text: Column, model_path: str) -> Column:
         if crossing := crossing_pieces(model):
             raise ValueError(f"pieces cross word marks, e.g. {crossing[0]!r}")
         table = WordTable(model)
+
+        def convert(texts: list[str | None]) -> pa.Array:
+            encoded = table.encode(texts)
+            ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
+            nulls = pa.array([text is None for text in texts], pa.bool_())
+            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)), mask=nulls)
+
         for batch in batches:
-            yield pa.array((None if x is None else table.encode(x) for x in batch.to_pylist()), pa.list_(pa.int32()))
+            yield in_slices(batch, convert)
 
     return ids(text)
 
@@ -79,6 +99,6 @@ def decode(ids: Column, model_path: str) -> Column:
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = SentencePieceProcessor(model_file=model_path)
         for batch in batches:
-            yield pa.array((None if x is None else model.decode(x) for x in batch.to_pylist()), pa.string())
+            yield in_slices(batch, lambda rows: pa.array([None if x is None else model.decode(x) for x in rows], pa.string()))
 
     return text(ids)

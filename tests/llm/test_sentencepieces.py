@@ -1,6 +1,7 @@
 import hashlib
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -35,7 +36,7 @@ def test_table_starts_anew_when_full(model_path, monkeypatch):
     model = SentencePieceProcessor(model_file=model_path)
     table = sentencepieces.WordTable(model)
     for text in ("one two three four", "five six one", "one"):
-        assert table.encode(text) == model.encode(text)
+        assert np.frombuffer(table.encode([text])[0], np.int32).tolist() == model.encode(text)
 
 
 def test_documents_round_trip(spark, sf001, model_path):
