@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesboard.llm import languages, licences, quality, sentencepieces, url_rules
+from salesboard.llm import languages, licences, packing, quality, resharding, sentencepieces, url_rules
 from salesboard.sources.tables import read_table
 
 
@@ -81,3 +81,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = languages.learn(documents.where(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), languages.identify(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.languages")
+
+
+def even_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Every document moved from its source's shard to one of equal shards by bytes, moving the fewest bytes."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    size = F.octet_length(text).cast("long") + 8
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", size.alias("size"), F.crc32(text).alias("text_crc32"))
+    old_shard = F.crc32(F.col("source").cast("binary")) % shards
+    placed = resharding.reshard(documents, old_shard, F.col("size"), shards, ["doc_id", "text_crc32"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
+    )
+
+
+def wording(text: Column) -> Column:
+    """A hash of a text's letters and digits; texts that differ in case, punctuation or spacing share it."""
+    return F.xxhash64(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in training sequences that mix sources and never repeat a wording."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text", wording(F.col("text")).alias("cluster"))
+    packed = packing.pack(documents)
+    return packed.select("doc_id", "piece", "source", "cluster", F.length("text").alias("n_chars"), "bin", "place", "start")
