@@ -9,6 +9,8 @@ checkpoint folder for lineage cuts and streaming state.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -48,14 +50,18 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    Raises when it is unset: on a cluster a machine-local folder would not
-    survive the loss of an executor, so the caller must configure it.
+    Where it is unset, a session in one process gets a temporary folder. On a
+    cluster that raises: a machine-local folder would not survive the loss of
+    an executor, so the caller must configure a shared one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        configured = tempfile.mkdtemp(prefix="checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured
 
