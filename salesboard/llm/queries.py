@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesboard.llm import languages, licences, packing, quality, resharding, sentencepieces, url_rules
+from salesboard.llm import languages, licences, line_dedup, near_duplicates, packing, quality, resharding, sentencepieces, url_rules
 from salesboard.sources.tables import read_table
 
 
@@ -105,3 +105,15 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text", wording(F.col("text")).alias("cluster"))
     packed = packing.pack(documents)
     return packed.select("doc_id", "piece", "source", "cluster", F.length("text").alias("n_chars"), "bin", "place", "start")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one holds, exactly or nearly, and how many were taken out."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.dedup_lines(documents, removed="n_removed_lines")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, named by its lowest id, and its number of near duplicates."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates.classes(documents).select(F.col("key.id").alias("doc_id"), "class_id", "n_links", "n_linked_texts")
