@@ -36,11 +36,16 @@ def text_schema(fields, corrupt: bool = True) -> StructType:
 
 
 def parse_json_object(payload: Column | str, fields) -> Column:
-    """Parse a JSON object reading the given keys as text; null when it is not a JSON object."""
+    """Parse a JSON object reading the given keys as text; null when the payload is anything but one JSON object.
+
+    The payload is read as the only element of an array, so that text after
+    the object, or a second object, makes it invalid.
+    """
     p = _col(payload)
-    parsed = F.from_json(p, text_schema(fields), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    ok = p.isNotNull() & parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
-    return F.when(ok, parsed)
+    wrapped = F.concat(F.lit("["), p, F.lit("]"))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    parsed = F.from_json(wrapped, ArrayType(text_schema(fields, corrupt=False)), options)
+    return let(parsed, lambda objects: F.when(F.size(objects) == 1, F.get(objects, F.lit(0))))
 
 
 def decimal_text_to_double(text: Column | str) -> Column:
@@ -114,13 +119,15 @@ TARGET_SCHEMA = StructType(
     ]
 )
 
-_PREFIX = r"<(/?)[A-Za-z_][A-Za-z0-9_.-]*:"
-_ROOT = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?:.|\s)*?-->\s*)*<([A-Za-z_][A-Za-z0-9_.-]*)"
+# A CDATA section, which stays as it is, or a tag's prefix.
+_PREFIX = r"(<!\[CDATA\[(?s:.*?)\]\]>)|(?<=<|</)[A-Za-z_][A-Za-z0-9_.-]*:"
+_COMMENT = r"(?s)<!--.*?-->"
+_ROOT = r"^\s*(?:<\?xml[^>]*\?>\s*)?<([A-Za-z_][A-Za-z0-9_.-]*)"
 
 
 def strip_prefixes(body: Column | str) -> Column:
     """Remove namespace prefixes from element tags so elements match by local name."""
-    return F.regexp_replace(_col(body), _PREFIX, "<$1")
+    return F.regexp_replace(_col(body), _PREFIX, "$1")
 
 
 def parse_envelope(body: Column | str) -> Column:
@@ -132,7 +139,7 @@ def parse_envelope(body: Column | str) -> Column:
         {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": CORRUPT},
     )
     well_formed = _col(body).isNotNull() & parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
-    root = F.regexp_extract(stripped, _ROOT, 1)
+    root = F.regexp_extract(F.regexp_replace(stripped, _COMMENT, ""), _ROOT, 1)
     targets = parsed.getField("Body").getField("GetSalesTargetsResponse").getField("Target")
     return F.struct(
         well_formed.alias("well_formed"),

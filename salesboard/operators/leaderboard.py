@@ -1,10 +1,8 @@
 """Leaderboards: full ordering of the totals tables and the response records.
 
 A leaderboard has no limit; ties in the total are broken by key ascending
-(code point order) and null totals come first. Positions are assigned with
-a distributed sort: rows are range-partitioned by the order, numbered within
-each partition, and shifted by the row counts of the partitions before them,
-so no single task has to hold the whole board.
+(code point order) and null totals come first. Boards are numbered in parts,
+so no single task has to hold a whole one.
 """
 
 from __future__ import annotations
@@ -15,33 +13,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Parts in which a board is numbered, and the sampled rows that each part stands for.
+PARTS = 64
+SAMPLE_PER_PART = 32
+
+
 def board_order(total: str, key: str) -> list[Column]:
     return [F.col(total).desc_nulls_first(), F.col(key).asc()]
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:
-    """Add a 1-based position following `order`, which must be a total order.
+def ranked_board(totals: DataFrame, key: str, total: str = "total_amount") -> DataFrame:
+    """Every row of a totals table with its 1-based position, highest total first.
 
-    The sort is range partitioned; positions are local row numbers plus the
-    number of rows in earlier partitions (a per-partition count, one row per
-    partition).
+    The board is cut into parts at rows of a sample, by each row's own total
+    and key. Rows are numbered within their part and shifted by the number of
+    rows in the parts before it, of which there are PARTS at most.
     """
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part").orderBy(*order)
-    numbered = ordered.withColumn("_local", F.row_number().over(local))
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # Compares like the board's order: null totals first, then the highest, then by key.
+    place = F.struct(F.col(total).isNotNull().alias("has_total"), (-F.col(total)).alias("total"), F.col(key).alias("key"))
+    sample = totals.select(place.alias("place")).orderBy(F.xxhash64("place.key", "place.total")).limit(PARTS * SAMPLE_PER_PART)
+    cuts = sample.orderBy("place").collect()[SAMPLE_PER_PART::SAMPLE_PER_PART]
+    kind = sample.schema["place"].dataType
+    bounds = F.array(*(F.struct(*(F.lit(x).cast(field.dataType).alias(field.name) for x, field in zip(cut.place, kind))) for cut in cuts))
+    part = F.size(F.filter(bounds, lambda bound: bound <= place)) if cuts else F.lit(0)
+    parted = totals.withColumn("_part", part)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(out, (F.col("_local") + F.col("_offset")).cast("int"))
-        .drop("_part", "_local", "_offset")
-    )
-
-
-def ranked_board(totals: DataFrame, key: str, total: str = "total_amount") -> DataFrame:
-    """Every row of a totals table with its position, highest total first."""
-    return number_rows(totals, board_order(total, key))
+    sizes = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*board_order(total, key)))
+    numbered = parted.withColumn("_local", local).join(F.broadcast(offsets), "_part")
+    return numbered.withColumn("position", (F.col("_local") + F.col("_offset")).cast("int")).drop("_part", "_local", "_offset")
 
 
 def as_double_or_zero(c: str) -> Column:
