@@ -47,7 +47,15 @@ def _milli_decimal(x: Column) -> Column:
 
 
 def _formatted_decimal(x: Column) -> Column:
-    return F.format_string("%.15g", x).try_cast(WIDE_DECIMAL)
+    """The decimal of 15 significant digits that is nearest to the double's exact binary value.
+
+    format_number decides ties by that value; format_string decides them by the
+    double's shortest text, which only matters where cents can change.
+    """
+    size = F.abs(x)
+    places = F.when(size >= 1, 15 - F.length(F.floor(size).cast("string"))).when(size >= 0.1, 15).when(size >= 0.01, 16).otherwise(17)
+    nearest = F.replace(F.call_function("format_number", x, places), F.lit(","), F.lit(""))
+    return F.when((size >= 0.001) & (size < 1e15), nearest).otherwise(F.format_string("%.15g", x)).try_cast(WIDE_DECIMAL)
 
 
 def decimal15(x: Column | str) -> Column:

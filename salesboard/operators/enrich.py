@@ -81,13 +81,14 @@ def city_asof(
 def target_asof(
     sales: DataFrame,
     target_changes: DataFrame,
-    compact: bool = False,
+    compact: bool = True,
     bucket_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
     """Target known when the sale arrived, taken whatever it is; adds monthly_target and has_target.
 
-    With compact=True, repeated values are dropped from the changelog first,
-    which shrinks the interval table without changing any result.
+    Targets are published again and again. Repeated values are dropped from
+    the changelog first, which changes no result; compact=False keeps them, for
+    a changelog that has none.
     """
     versions = target_changes.select("arrival_ts", "arrival_seq", "seller_id", "monthly_target")
     if compact:

@@ -1,13 +1,18 @@
 """Boards, sums and messages far from the usual size or form."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesboard.functions import codecs
-from salesboard.functions.decimals import rounded_sum
+from salesboard.functions.decimals import rounded_sum, to_amount
+from salesboard.operators import totals
+from salesboard.operators.enrich import target_asof, with_performance
 from salesboard.operators.leaderboard import seller_service
+from salesboard.sinks.snapshots import read_committed_union
+from salesboard.sources import soap
 
 
 @pytest.mark.parametrize("coalesce", ["true", "false"])
@@ -49,3 +54,41 @@ def test_long_comments_and_character_data(spark):
 def test_payloads_that_are_not_one_object(spark, payload):
     row = spark.createDataFrame([(payload,)], "payload string").select(codecs.decode_sale_payload("payload").alias("s")).first()
     assert row.s.status == "bad_json"
+
+
+@pytest.mark.parametrize(
+    ("amount", "cents"),
+    [(2.014999999999995, "2.01"), (1.005, "1.01"), (0.14499999999999997, "0.15"), (-2.675, "-2.68"), (999.995, "1000.00"), (12345.67891, "12345.68"), (0.0049999, "0.00"), (1e-9, "0.00"), (9999999999999.99, "9999999999999.99")],
+)
+def test_half_cents_go_by_the_exact_value(spark, amount, cents):
+    assert spark.createDataFrame([(amount,)], "x double").select(to_amount("x")).first()[0] == Decimal(cents)
+
+
+def test_late_sales_leave_the_newer_performance(spark):
+    schema = "seller_id string, arrival_ts timestamp, arrival_seq long, sale_amount double, performance double"
+    new = spark.createDataFrame([("1", dt.datetime(2024, 1, 1, 0, 1), 1, 10.0, 50.0)], schema)
+    late = spark.createDataFrame([("1", dt.datetime(2024, 1, 1), 2, 5.0, 20.0)], schema)
+    stored = spark.createDataFrame([], "seller_id string, total_amount decimal(15,2), avg_performance decimal(5,2), last_updated timestamp_ntz")
+    stamp = F.lit("2024-01-02").cast("timestamp_ntz")
+    state = totals.upsert_seller(totals.seller_state_from_table(stored), new, 30, stamp)
+    state = spark.createDataFrame(state.collect(), state.schema)
+    row = totals.upsert_seller(state, late, 30, stamp).first()
+    assert (row.total_amount, row.avg_performance, row.open_fold) == (Decimal("15.00"), Decimal("50.00"), 50.0)
+
+
+def test_polled_targets_reach_the_sales(spark, scratch_dir):
+    # Made-up responses.
+    target = "<Target><SellerId> 7 </SellerId><MonthlyTarget>{}</MonthlyTarget></Target>"
+    body = "<Envelope><Body><GetSalesTargetsResponse>{}</GetSalesTargetsResponse></Body></Envelope>"
+    polled = dt.datetime(2024, 1, 1)
+    rows = [(1, polled, 200, body.format(target.format(100) + target.format(200))), (2, polled, 503, "<html/>"), (3, polled, 504, None)]
+    responses = spark.createDataFrame(rows, "poll_id long, polled_ts timestamp, http_status int, body string")
+    topic_dir, skipped_dir = f"{scratch_dir}/targets", f"{scratch_dir}/skipped"
+    assert soap.publish_polled_targets(responses, topic_dir, skipped_dir, 0)
+    assert not soap.publish_polled_targets(responses, topic_dir, skipped_dir, 0)
+    assert {r.poll_id for r in read_committed_union(spark, skipped_dir).collect()} == {2, 3}
+    assert soap.land_target_changes(read_committed_union(spark, topic_dir), f"{scratch_dir}/changes", 0)
+    changes = read_committed_union(spark, f"{scratch_dir}/changes")
+    sale = spark.createDataFrame([(1, dt.datetime(2100, 1, 1), "7", 50.0)], "arrival_seq long, arrival_ts timestamp, seller_id string, sale_amount double")
+    row = with_performance(target_asof(sale, changes)).first()
+    assert (row.target_amount, row.performance) == (200.0, 25.0)
