@@ -16,13 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
 HASHES = 128
 
-#: Phrases at one time; bounds the memory that a very long text takes.
-PART = 4096
+#: Phrases at one time; few enough for a processor's cache.
+PART = 256
 
 _random = np.random.default_rng(20_240_501)
 _FACTORS = _random.integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
@@ -32,40 +33,21 @@ _SHIFTS = _random.integers(1, 1 << 63, HASHES, dtype=np.uint64)
 def phrases(text: str) -> set[str]:
     """The phrases of a text; a rest that is a phrase already adds nothing."""
     seen: set[str] = set()
-    start, length = 0, 1
-    while start < len(text):
-        # Each phrase without its last character is a phrase too, so the search may begin at any length.
-        piece = text[start : start + length]
-        if piece in seen:
-            while piece in seen and start + length < len(text):
-                length += 1
-                piece = text[start : start + length]
-        else:
-            while length > 1 and text[start : start + length - 1] not in seen:
-                length -= 1
-            piece = text[start : start + length]
-        seen.add(piece)
-        start += length
+    piece = ""
+    for letter in text:
+        piece += letter
+        if piece not in seen:
+            seen.add(piece)
+            piece = ""
     return seen
 
 
 def fingerprint_of(text: str) -> str:
+    pieces = phrases(text)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces))
     minima = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
-    pieces = sorted(phrases(text))
-    for at in range(0, len(pieces), PART):
-        part = pieces[at : at + PART]
-        # A polynomial over the code points, one position of all phrases at a time.
-        points = np.frombuffer("".join(part).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-        lengths = np.fromiter(map(len, part), np.int64, len(part))
-        starts = np.cumsum(lengths) - lengths
-        hashes = np.zeros(len(part), np.uint64)
-        by_length = np.argsort(-lengths, kind="stable")
-        longer = np.searchsorted(-lengths[by_length], -np.arange(lengths.max()))
-        for k, n in enumerate(longer):
-            some = by_length[:n]
-            hashes[some] = (hashes[some] ^ points[starts[some] + k]) * np.uint64(0x9E3779B97F4A7C15)
-            hashes[some] ^= hashes[some] >> np.uint64(29)
-        minima = np.minimum(minima, (hashes[:, None] * _FACTORS + _SHIFTS).min(0))
+    for at in range(0, len(hashes), PART):
+        minima = np.minimum(minima, (hashes[at : at + PART, None] * _FACTORS + _SHIFTS).min(0))
     if not pieces:
         return "00" * HASHES
     minima ^= minima >> np.uint64(32)
