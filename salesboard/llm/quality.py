@@ -41,6 +41,8 @@ RULES = {
 POLICIES = {
     "length-and-repetition-1": ("few_words", "repeated_passages"),
     "prose-1": tuple(RULES),
+    # Short texts can be good prose too.
+    "prose-any-length-1": tuple(rule for rule in RULES if rule != "few_words"),
 }
 
 
