@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesboard.llm import languages, licences, line_dedup, near_duplicates, packing, quality, resharding, sentencepieces, url_rules
+from salesboard.llm import languages, licences, line_dedup, near_duplicates, packing, quality, resharding, sentencepieces, toxicity, url_rules
 from salesboard.sources.tables import read_table
 
 
@@ -117,3 +117,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, named by its lowest id, and its number of near duplicates."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates.classes(documents).select(F.col("key.id").alias("doc_id"), "class_id", "n_links", "n_linked_texts")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled ones of the four fifths of the ids that aren't held out."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.learn(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
