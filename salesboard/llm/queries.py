@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesboard.llm import languages, licences, line_dedup, near_duplicates, packing, quality, resharding, sentencepieces, toxicity, url_rules
+from salesboard.llm import centroids, languages, licences, line_dedup, near_duplicates, packing, quality, resharding, sentencepieces, toxicity, url_rules
 from salesboard.sources.tables import read_table
 
 
@@ -126,3 +127,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn(documents, read_table(spark, data_dir, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster, its squared distance to the centroid, and how tight the cluster and the whole table are."""
+    start = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    placed, middles = centroids.clusters(read_table(spark, data_dir, "embeddings"), start)
+    inertia = {r.cluster: r.inertia for r in placed.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, middle)).encode()).hexdigest() for middle in middles.tolist()]
+    about = [(k, inertia.get(k, 0), sum(inertia.values()), digest) for k, digest in enumerate(digests)]
+    table = spark.createDataFrame(about, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return placed.withColumnRenamed("id", "vec_id").join(F.broadcast(table), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
