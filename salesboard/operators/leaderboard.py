@@ -95,3 +95,15 @@ def json_lines(board: DataFrame, board_name: str, fields: Sequence[str]) -> Data
         "position",
         F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"}).alias("line"),
     )
+
+
+def changed_places(old: DataFrame, new: DataFrame, key: str, total: str = "total_amount") -> DataFrame:
+    """Keys whose position or total differs between two versions of a totals table, or that one of them lacks."""
+
+    def placed(version: DataFrame, name: str) -> DataFrame:
+        ranked = ranked_board(version.select(key, total), key, total)
+        return ranked.select(F.col(key).alias("board_key"), F.col("position").alias(f"{name}_position"), F.col(total).alias(f"{name}_total"))
+
+    both = placed(old, "old").join(placed(new, "new"), "board_key", "full")
+    same = F.col("old_position").eqNullSafe(F.col("new_position")) & F.col("old_total").eqNullSafe(F.col("new_total"))
+    return both.where(~same)

@@ -126,3 +126,8 @@ def jdbc_incremental_scan(spark: SparkSession, data_dir: str, offset: int = 0) -
 def erp_locations_poll(spark: SparkSession, data_dir: str, last_id: int = 0) -> DataFrame:
     """City table rows whose id exceeds the last id seen, as changelog records with text ids."""
     return polls.poll_locations(read_table(spark, data_dir, "locations"), last_id)
+
+
+def topic_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of offsets of the sales topic that never landed."""
+    return topic.missing_offsets(read_table(spark, data_dir, "sale_messages"))

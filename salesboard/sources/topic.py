@@ -9,7 +9,7 @@ Kafka connector is on the classpath.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import codecs
@@ -85,6 +85,33 @@ def redeliveries(messages: DataFrame) -> DataFrame:
     )
 
 
+#: Offsets that are looked at in one piece when gaps are searched.
+GAP_BLOCK = 1 << 16
+
+
+def missing_offsets(messages: DataFrame) -> DataFrame:
+    """Per partition, the runs of offsets between its least and greatest one that no landed message has.
+
+    Offsets are compared with the one before within blocks of offsets; a
+    block's first one with the last one of the block before. So no task needs
+    a whole partition.
+    """
+    block = F.floor(F.col("topic_offset") / GAP_BLOCK)
+    landed = messages.select("topic_partition", "topic_offset", block.alias("block")).dropna().distinct()
+    within = F.lag("topic_offset").over(Window.partitionBy("topic_partition", "block").orderBy("topic_offset"))
+    ends = landed.groupBy("topic_partition", "block").agg(F.min("topic_offset").alias("topic_offset"), F.max("topic_offset").alias("last"))
+    between = F.lag("last").over(Window.partitionBy("topic_partition").orderBy("block"))
+    steps = landed.withColumn("before", within).select("topic_partition", "topic_offset", "before")
+    steps = steps.unionByName(ends.withColumn("before", between).select("topic_partition", "topic_offset", "before"))
+    gaps = steps.where("topic_offset - before > 1")
+    return gaps.select(
+        "topic_partition",
+        (F.col("before") + 1).alias("first_missing"),
+        (F.col("topic_offset") - 1).alias("last_missing"),
+        (F.col("topic_offset") - F.col("before") - 1).alias("n_missing"),
+    )
+
+
 def scan(messages: DataFrame) -> DataFrame:
     """One row per (partition, offset): its value as landed first, and that landing's arrival_ts."""
     first = F.min_by(F.struct("payload", "arrival_ts"), F.struct("arrival_ts", "arrival_seq"))
