@@ -43,11 +43,18 @@ def parse_json_object(payload: Column | str, fields) -> Column:
     """
     p = _col(payload)
     wrapped = F.concat(F.lit("["), p, F.lit("]"))
-    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(wrapped, ArrayType(text_schema(fields, corrupt=False)), options)
     return let(parsed, lambda objects: F.when(F.size(objects) == 1, F.get(objects, F.lit(0))))
 
 
+def number_as_written(payload: Column | str, field: str, value: Column) -> Column:
+    """A field's text; of a bare number with a fraction or an exponent the digits as written, which parsing changes ('1.10', '1e5')."""
+    written = F.regexp_extract(_col(payload), rf'"{field}"\s*:\s*(-?[0-9][-+.0-9eE]*)', 1)
+    same = written.try_cast("double") == value.try_cast("double")
+    return F.when(value.contains(".") & same, written).otherwise(value)
+
+
 def decimal_text_to_double(text: Column | str) -> Column:
     """A decimal number's text (exponent allowed) as a double; null for anything else."""
     t = _col(text)
@@ -73,9 +80,7 @@ def decode_sale_payload(payload: Column | str) -> Column:
         .otherwise(F.lit("ok"))
     )
     return F.struct(
-        obj.getField("sale_id").alias("sale_id"),
-        obj.getField("seller_id").alias("seller_id"),
-        obj.getField("city_id").alias("city_id"),
+        *(number_as_written(payload, name, obj.getField(name)).alias(name) for name in ("sale_id", "seller_id", "city_id")),
         amount.alias("sale_amount"),
         status.alias("status"),
     )
@@ -124,12 +129,26 @@ _PREFIX = r"(<!\[CDATA\[(?s:.*?)\]\]>)|(?<=<|</)[A-Za-z_][A-Za-z0-9_.-]*:"
 _COMMENT = r"(?s)<!--.*?-->"
 _ROOT = r"^\s*(?:<\?xml[^>]*\?>\s*)?<([A-Za-z_][A-Za-z0-9_.-]*)"
 
+# What may stand before, between and after elements.
+_ASIDE = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+
 
 def strip_prefixes(body: Column | str) -> Column:
     """Remove namespace prefixes from element tags so elements match by local name."""
     return F.regexp_replace(_col(body), _PREFIX, "$1")
 
 
+def is_one_element(body: Column | str) -> Column:
+    """Whether a text that starts with an element has nothing but comments after it."""
+    tags = F.trim(F.regexp_replace(F.regexp_replace(_col(body), _ASIDE, ""), r"\s+", " "))
+    root = F.regexp_extract(tags, r"^<([^\s/>]+)", 1)
+    last = F.regexp_extract(tags, r"</([^\s>]+) ?>$", 1)
+    closed = F.regexp_count(tags, F.concat(F.lit(r"</\Q"), root, F.lit(r"\E ?>")))
+    # An element may hold others of its own name; only then are its children counted.
+    inside = F.from_xml(F.concat(F.lit("<all>"), strip_prefixes(tags), F.lit("</all>")), "Envelope array<string>", {"mode": "PERMISSIVE"})
+    return tags.rlike(r"^<[^<>]*/>$") | ((root == last) & ((closed == 1) | (F.size(inside.getField("Envelope")) == 1)))
+
+
 def parse_envelope(body: Column | str) -> Column:
     """Struct with well_formed, root (local name) and targets (array of SellerId/MonthlyTarget text)."""
     stripped = strip_prefixes(body)
@@ -138,7 +157,9 @@ def parse_envelope(body: Column | str) -> Column:
         TARGET_SCHEMA,
         {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": CORRUPT},
     )
-    well_formed = _col(body).isNotNull() & parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    # Without their prefixes, tags may match that don't.
+    whole = F.from_xml(_col(body), f"_none string, {CORRUPT} string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    well_formed = _col(body).isNotNull() & parsed.isNotNull() & parsed.getField(CORRUPT).isNull() & whole.getField(CORRUPT).isNull() & is_one_element(body)
     root = F.regexp_extract(F.regexp_replace(stripped, _COMMENT, ""), _ROOT, 1)
     targets = parsed.getField("Body").getField("GetSalesTargetsResponse").getField("Target")
     return F.struct(
@@ -173,8 +194,8 @@ def parse_target_value(text: Column | str) -> Column:
 
 # ---------------------------------------------------------------- CSV drops
 
-# Split on commas outside double quotes.
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Split on commas outside double quotes. Nothing is tried twice, so a line may hold any number of quotes.
+_CSV_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 CSV_SALE_FIELDS = ("sale_id", "seller_id", "city_id", "sale_amount")
 
 

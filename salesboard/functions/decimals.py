@@ -56,6 +56,35 @@ def decimal15(x: Column | str) -> Column:
     return F.when(is_whole_milli(c), _milli_decimal(c).cast(WIDE_DECIMAL)).otherwise(_formatted_decimal(c))
 
 
+def _beside_half_cent(x: Column) -> Column:
+    """True near half a cent, where the way to 15 digits can decide the cent; whole thousandths are exact anyway."""
+    return (F.abs(F.abs(x) * 100 % 1 - 0.5) < 1e-3) & ~is_whole_milli(x)
+
+
+def _nearest_decimal15(x: Column) -> Column:
+    """decimal15 by the exact binary value, for |x| < 1e12.
+
+    Formatting starts from the shortest decimal that gives the double. If
+    that one lies halfway between two decimals of 15 digits, it goes up,
+    though the double may lie below. What is left of it after a multiple of
+    1/1024, which is exact, has enough digits to tell.
+    """
+    size = F.abs(x)
+    shortest = size.cast(WIDE_DECIMAL)
+    digits = F.regexp_replace(shortest.cast("string"), r"^0*\.?0*|\.|0+$", "")
+    multiple = F.floor(size * 1024)
+    rest = (size - multiple / 1024).cast(DecimalType(38, 30))
+    below = rest < (shortest - (multiple.cast(DecimalType(18, 0)) * F.lit(Decimal("0.0009765625"))).cast(WIDE_DECIMAL)).cast(DecimalType(38, 30))
+    up = _formatted_decimal(size)
+    near = F.when((F.length(digits) == 16) & digits.endswith("5") & below, 2 * shortest - up).otherwise(up).cast(WIDE_DECIMAL)
+    return F.when(x < 0, -near).otherwise(near)
+
+
+def _rounded(x: Column, target: DecimalType) -> Column:
+    exact = (F.abs(x) < F.lit(_FAST_LIMIT)) & _beside_half_cent(x)
+    return F.when(exact, round_half_away(_nearest_decimal15(x), target)).otherwise(round_half_away(decimal15(x), target))
+
+
 def round_half_away(dec: Column, target: DecimalType = AMOUNT_TYPE) -> Column:
     """Round a decimal half away from zero to the target scale; null on overflow."""
     return F.round(dec, target.scale).try_cast(target)
@@ -63,12 +92,12 @@ def round_half_away(dec: Column, target: DecimalType = AMOUNT_TYPE) -> Column:
 
 def to_amount(x: Column | str) -> Column:
     """A double amount as stored: DECIMAL(15,2), null beyond 13 integer digits."""
-    return round_half_away(decimal15(x), AMOUNT_TYPE)
+    return _rounded(_col(x), AMOUNT_TYPE)
 
 
 def to_percent(x: Column | str) -> Column:
     """A double percentage as stored: DECIMAL(5,2), null at magnitude 999.995 or more."""
-    return round_half_away(decimal15(x), PERCENT_TYPE)
+    return _rounded(_col(x), PERCENT_TYPE)
 
 
 def exact_sum(x: Column | str) -> Column:
