@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 
 #: Parts in which a board is numbered, and the sampled rows that each part stands for.
 PARTS = 64
@@ -27,8 +28,11 @@ def ranked_board(totals: DataFrame, key: str, total: str = "total_amount") -> Da
 
     The board is cut into parts at rows of a sample, by each row's own total
     and key. Rows are numbered within their part and shifted by the number of
-    rows in the parts before it, of which there are PARTS at most.
+    rows in the parts before it, of which there are PARTS at most. The totals
+    are computed once and kept in the shared checkpoint folder.
     """
+    checkpoint_root(totals.sparkSession)
+    totals = totals.checkpoint()
     # Compares like the board's order: null totals first, then the highest, then by key.
     place = F.struct(F.col(total).isNotNull().alias("has_total"), (-F.col(total)).alias("total"), F.col(key).alias("key"))
     sample = totals.select(place.alias("place")).orderBy(F.xxhash64("place.key", "place.total")).limit(PARTS * SAMPLE_PER_PART)
