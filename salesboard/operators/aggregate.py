@@ -2,10 +2,11 @@
 
 Sums are exact over 15-digit decimals and use Spark's partial (map-side)
 aggregation, so a hot city or seller is combined before the shuffle. The
-seller fold is order dependent and not associative; it collects a group's
-values, which a 30-second window bounds in time. For groups too large to
-collect, `truncated_seller_folds` keeps only the newest values per group,
-planned as a per-task group limit before the shuffle.
+seller fold is order dependent and not associative. The values of a short
+window are collected in one pass, unless the window has more than
+`MANY_SALES`; such windows, and long ones, are folded from their newest values
+(`certified_folds`). `truncated_seller_folds` keeps only the newest values per
+group, planned as a per-task group limit before the shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.decimals import AMOUNT_TYPE, exact_sum, round_half_away, to_percent
 from ..functions.fold import continue_fold, fold_array, halving_fold, ordered_values
 from ..functions.windows import window_start
+from ..session import checkpoint_root
 
 FOLD_TAIL = 128
 
@@ -36,17 +38,37 @@ def window_sums(
 
 CERTIFY_ABOVE_SECONDS = 3600
 
+#: Sales of one seller in one window that a task collects at most.
+MANY_SALES = 10_000
+
+
+def crowded_windows(sales: DataFrame, seconds: int) -> DataFrame | None:
+    """(window_start, seller_id) of the windows too large to collect; None if there are none.
+
+    Takes the sales before they are enriched, so that only two columns are read.
+    """
+    counted = with_window(sales, seconds).groupBy("window_start", "seller_id").count().where(F.col("count") > MANY_SALES)
+    checkpoint_root(sales.sparkSession)
+    crowded = counted.select("window_start", "seller_id").checkpoint()  # one row for at least MANY_SALES sales
+    return None if crowded.isEmpty() else crowded
+
 
 def seller_window_folds(
-    enriched: DataFrame, seconds: int, with_sums: bool = True, certified: bool | None = None
+    enriched: DataFrame, seconds: int, with_sums: bool = True, certified: bool | None = None, crowded: DataFrame | None = None
 ) -> DataFrame:
     """Per (window_start, seller_id): fold of performance in arrival order, sale count and sum.
 
     Short windows bound a group in time, so their values are collected in one
     aggregation pass. Long windows (over an hour by default) grow with the
-    data; their folds come from certified_folds, exact and bounded per task.
+    data; their folds come from certified_folds, exact and bounded per task,
+    and so do those of the windows in ``crowded`` (see crowded_windows).
     Counts and sums use partial aggregation either way.
     """
+    if crowded is not None:
+        keyed, keys = with_window(enriched, seconds), ["window_start", "seller_id"]
+        few = keyed.join(crowded, keys, "left_anti").drop("window_start")
+        many = keyed.join(crowded, keys, "left_semi").drop("window_start")
+        return seller_window_folds(few, seconds, with_sums, certified).unionByName(seller_window_folds(many, seconds, with_sums, True))
     if certified is None:
         certified = seconds > CERTIFY_ABOVE_SECONDS
     windowed = with_window(enriched, seconds)
@@ -208,7 +230,7 @@ def latest_window_sales(windowed: DataFrame, key: str = "seller_id") -> DataFram
 
 
 def latest_window_folds(
-    enriched: DataFrame, seconds: int, seeds: DataFrame | None = None, certified: bool | None = None
+    enriched: DataFrame, seconds: int, seeds: DataFrame | None = None, certified: bool | None = None, crowded: DataFrame | None = None
 ) -> DataFrame:
     """Per seller: the start and unrounded fold of its latest window (continued from seeds if given)."""
     if certified is None:
@@ -217,14 +239,19 @@ def latest_window_folds(
     keys = ["seller_id", "window_start"]
     if certified:
         return certified_folds(latest, keys, seeds=seeds)
+    if crowded is not None:
+        many = certified_folds(latest.join(crowded, keys, "left_semi"), keys, seeds=seeds)
+        latest = latest.join(crowded, keys, "left_anti")
     values = latest.groupBy(*keys).agg(
         ordered_values(F.col("arrival_ts"), F.col("arrival_seq"), F.col("performance")).alias("_values")
     )
     if seeds is None:
-        return values.select(*keys, fold_array(F.col("_values")).alias("fold"))
-    return values.join(seeds.select(*keys, "_seed"), keys, "left").select(
-        *keys, continue_fold(F.col("_seed"), F.col("_values")).alias("fold")
-    )
+        folds = values.select(*keys, fold_array(F.col("_values")).alias("fold"))
+    else:
+        folds = values.join(seeds.select(*keys, "_seed"), keys, "left").select(
+            *keys, continue_fold(F.col("_seed"), F.col("_values")).alias("fold")
+        )
+    return folds if crowded is None else folds.unionByName(many.select(folds.columns))
 
 
 def seller_running_totals(seller_windows: DataFrame, latest_folds: DataFrame | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from ..functions.windows import DAY_SECONDS
 from ..operators import aggregate, leaderboard
 from ..operators.enrich import SALE_COLUMNS, valid_sales
 from ..sources.tables import read_table
-from .enrichment import sales_with_city, sales_with_performance
+from .enrichment import crowded_windows, sales_with_city, sales_with_performance
 
 
 def city_window_sum(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
@@ -31,7 +31,7 @@ def seller_performance_fold(
     spark: SparkSession, data_dir: str, seconds: int = DEFAULT_WINDOW_SECONDS
 ) -> DataFrame:
     """Per arrival window and seller: the halving fold of sale performances in arrival order."""
-    folds = aggregate.seller_window_folds(sales_with_performance(spark, data_dir), seconds, with_sums=False)
+    folds = aggregate.seller_window_folds(sales_with_performance(spark, data_dir), seconds, with_sums=False, crowded=crowded_windows(spark, data_dir, seconds))
     return folds.select("window_start", "seller_id", "fold")
 
 
@@ -59,7 +59,7 @@ def seller_running_totals(
     """All-time total per seller with the rounded fold of its latest window."""
     sales = sales_with_performance(spark, data_dir)
     windows = aggregate.window_sums(sales, "seller_id", seconds)
-    return aggregate.seller_running_totals(windows, aggregate.latest_window_folds(sales, seconds))
+    return aggregate.seller_running_totals(windows, aggregate.latest_window_folds(sales, seconds, crowded=crowded_windows(spark, data_dir, seconds)))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +97,6 @@ def performance_overflow_windows(
     spark: SparkSession, data_dir: str, seconds: int = DEFAULT_WINDOW_SECONDS
 ) -> DataFrame:
     """Seller windows whose fold would not fit the stored two-decimal percentage."""
-    folds = aggregate.seller_window_folds(sales_with_performance(spark, data_dir), seconds, with_sums=False)
+    folds = aggregate.seller_window_folds(sales_with_performance(spark, data_dir), seconds, with_sums=False, crowded=crowded_windows(spark, data_dir, seconds))
     overflow = to_percent("fold").isNull()
     return folds.where(overflow).select("window_start", "seller_id", "fold", "n_sales")

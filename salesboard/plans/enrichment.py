@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import DEFAULT_WINDOW_SECONDS
 from ..functions.windows import window_end, window_start
-from ..operators import enrich
+from ..operators import aggregate, enrich
 from ..sources.tables import read_table
 
 
@@ -14,6 +14,11 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sale_arrivals")
 
 
+def crowded_windows(spark: SparkSession, data_dir: str, seconds: int) -> DataFrame | None:
+    """The landed sales' windows that hold more sales than a task should collect, if any."""
+    return aggregate.crowded_windows(enrich.valid_sales(_sales(spark, data_dir).select("arrival_ts", "seller_id", "sale_amount")), seconds)
+
+
 def enrichment_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed sale widened with the pending city name, target 0.0 and performance 0.0."""
     sales = _sales(spark, data_dir).select(

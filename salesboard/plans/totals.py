@@ -14,7 +14,7 @@ from ..operators import aggregate, totals
 from ..operators.enrich import SALE_COLUMNS, enrich_on_arrival, rejected_sales
 from ..sinks.snapshots import SnapshotTable, append_once
 from ..sources.tables import read_table
-from .enrichment import sales_with_city, sales_with_performance
+from .enrichment import crowded_windows, sales_with_city, sales_with_performance
 
 
 def default_run_ts(sales: DataFrame) -> Column:
@@ -57,7 +57,7 @@ def seller_upsert_state(
     """Stored seller totals after adding every window's sums and latest fold (full state)."""
     state = totals.seller_state_from_table(read_table(spark, data_dir, "seller_totals"))
     return totals.upsert_seller(
-        state, sales_with_performance(spark, data_dir), seconds, _run_ts(spark, data_dir, run_ts)
+        state, sales_with_performance(spark, data_dir), seconds, _run_ts(spark, data_dir, run_ts), crowded_windows(spark, data_dir, seconds)
     )
 
 
@@ -92,6 +92,7 @@ def sales_aggregation_job(spark: SparkSession, data_dir: str) -> DataFrame:
         sales_with_performance(spark, data_dir),
         DEFAULT_WINDOW_SECONDS,
         run_ts,
+        crowded_windows(spark, data_dir, DEFAULT_WINDOW_SECONDS),
     )
     return totals.board_rows(city, seller)
 
@@ -129,7 +130,7 @@ def run_sales_aggregation(
             totals.upsert_city(city_prev, enriched, seconds, stamp).drop("stamped"), batch_id
         )
         wrote_seller = seller_table.commit(
-            totals.upsert_seller(seller_prev, enriched, seconds, stamp).drop("stamped"), batch_id
+            totals.upsert_seller(seller_prev, enriched, seconds, stamp, crowded_windows(spark, data_dir, seconds)).drop("stamped"), batch_id
         )
         wrote_rejects = append_once(rejected_sales(sales.select(*SALE_COLUMNS)), f"{out_dir}/rejected_sales", batch_id)
     finally:
@@ -139,7 +140,7 @@ def run_sales_aggregation(
 
 def jdbc_batch_sink(spark: SparkSession, data_dir: str, seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """The seller window rows the relational sink holds after writing the whole input."""
-    windows = aggregate.seller_window_folds(sales_with_performance(spark, data_dir), seconds)
+    windows = aggregate.seller_window_folds(sales_with_performance(spark, data_dir), seconds, crowded=crowded_windows(spark, data_dir, seconds))
     return windows.select(
         "seller_id",
         "window_start",
