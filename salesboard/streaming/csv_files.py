@@ -8,8 +8,9 @@ batch's files are then moved beside the input folder: accepted files to
 finished/, rejected files to error/. The file list of one batch is bounded
 by maxFilesPerTrigger, so the moves are driver-side metadata operations only.
 
-A drop's id comes from its file name, `<drop_id>__<original name>`. A batch
-replayed after its files were moved finds them missing, reads nothing, and
+A drop's id comes from its name, `<drop_id>__<original name>`. A drop is a file,
+or a folder of that name that holds the file, as Spark writes it when a table
+is cut into files (`stage_drops`). A batch replayed after its files were moved finds them missing, reads nothing, and
 its landing is already committed.
 """
 
@@ -24,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ..sinks.snapshots import append_once, read_committed_union
 from ..sources import csv_drops
 
-DROP_NAME = r"^(\d+)__(.*)$"
+#: The path of a drop with its id and original name; a partition folder's name starts with its column.
+DROP_PATH = r"^(.*/(?:[^/=]+=)?(\d+)__([^/]*))(?:/[^/]+)?$"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -33,19 +35,20 @@ def drop_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int
     raw = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "true")
         .option("ignoreMissingFiles", "true")
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .load(input_dir)
-        .select(F.col("path").alias("source_path"), F.col("content").cast("string").alias("content"))
-    )
-    name = F.regexp_extract("source_path", r"([^/]+)$", 1)
-    return raw.select(
-        F.regexp_extract(name, DROP_NAME, 1).cast("long").alias("drop_id"),
-        F.regexp_extract(name, DROP_NAME, 2).alias("file_path"),
-        "source_path",
-        "content",
     )
+    part = lambda k: F.regexp_extract("path", DROP_PATH, k)
+    drops = raw.select(part(2).cast("long").alias("drop_id"), part(3).alias("file_path"), part(1).alias("source_path"), F.col("content").cast("string").alias("content"))
+    return drops.where(F.col("file_path").endswith(".csv"))
+
+
+def stage_drops(drops: DataFrame, input_dir: str) -> None:
+    """Writes a table of drops (drop_id, file_path, content) into the input folder, one drop a folder; Spark's tasks write them."""
+    name = F.concat_ws("__", F.col("drop_id").cast("string"), F.regexp_extract("file_path", r"([^/]*)$", 1))
+    drops.select(name.alias("drop"), F.col("content").alias("value")).repartition("drop").write.partitionBy("drop").text(input_dir)
 
 
 def _move(spark: SparkSession, source: str, target_dir: str) -> None:
