@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesboard.llm import centroids, languages, licences, line_dedup, near_duplicates, packing, quality, resharding, sentencepieces, toxicity, url_rules
+from salesboard.session import checkpoint_root
 from salesboard.sources.tables import read_table
 
 
@@ -85,14 +87,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def even_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
-    """Every document moved from its source's shard to one of equal shards by bytes, moving the fewest bytes."""
+    """Every document moved from its source's shard to one of equal shards by bytes, moving the fewest bytes.
+
+    The affected shards are written to the shared checkpoint folder, and their rows are read from there.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
     size = F.octet_length(text).cast("long") + 8
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", size.alias("size"), F.crc32(text).alias("text_crc32"))
-    old_shard = F.crc32(F.col("source").cast("binary")) % shards
-    placed = resharding.reshard(documents, old_shard, F.col("size"), shards, ["doc_id", "text_crc32"])
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
+    old_shard = F.coalesce(F.crc32(F.col("source").cast("binary")) % shards, F.lit(0)).cast("int")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    placed = resharding.reshard(documents, old_shard, size, shards, ["doc_id", "text"])
+    folder = f"{checkpoint_root(spark).rstrip('/')}/shards-{uuid.uuid4().hex}"
+    affected = resharding.rewrite(placed, folder)
+    rows = spark.read.schema(placed.drop("old_shard").schema).parquet(folder)
+    if len(affected) < shards:
+        rows = rows.unionByName(placed.where(~F.col("shard").isin(affected)).drop("old_shard"))
+    return rows.select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        old_shard.alias("old_shard"),
     )
 
 

@@ -93,18 +93,19 @@ def reshard(df: DataFrame, old_shard: Column, size: Column, shards: int, order:
         blocks["first"] = blocks.groupby("shard")["rows"].cumsum() - blocks["rows"]
     plan = [tuple(map(int, row)) for row in blocks.reindex(columns=["old_shard", "block", "shard", "first"]).itertuples(index=False)]
     places = df.sparkSession.createDataFrame(plan, "old_shard int, block int, shard int, first long")
-    in_block = Window.partitionBy("old_shard", "block").orderBy(*(F.col("row")[name] for name in order))
-    numbered = dealt.withColumn("nth", F.row_number().over(in_block)).join(F.broadcast(places), ["old_shard", "block"])
-    return numbered.select("row.*", "old_shard", "shard", (F.col("first") + F.col("nth") - 1).alias("slot"))
+    # One shuffle puts the rows of each new shard together, block after block, as its files will hold them.
+    placed = dealt.join(F.broadcast(places), ["old_shard", "block"]).repartitionByRange("shard", "first")
+    nth = F.row_number().over(Window.partitionBy("shard", "first").orderBy(*(F.col("row")[name] for name in order)))
+    return placed.select("row.*", "old_shard", "shard", (F.col("first") + nth - 1).alias("slot"))
 
 
 def rewrite(resharded: DataFrame, folder: str) -> list[int]:
-    """Write the shards that gained or lost rows, in order of slot, to a new folder; returns their numbers.
+    """Write the shards that gained or lost rows to a new folder, each file a run of slots; returns their numbers.
 
     Every other shard's old files still hold just its rows.
     """
     moves = resharded.where("old_shard != shard").select("old_shard", "shard").distinct().collect()  # a row for two shards at most
     affected = sorted({shard for move in moves for shard in move})
     rows = resharded.where(F.col("shard").isin(affected)).drop("old_shard")
-    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     return affected

@@ -1,5 +1,6 @@
 import itertools
 import os
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -48,3 +49,10 @@ def test_nulls_repeats_and_no_rows(spark):
     placed = resharding.reshard(rows, F.col("at"), F.lit(1), 2, ["id"]).collect()
     assert len({(r.shard, r.slot) for r in placed}) == 4
     assert resharding.reshard(rows.limit(0), F.col("at"), F.lit(1), 2, ["id"]).count() == 0
+
+
+def test_shards_are_read_back_from_their_files(spark, sf001):
+    rows = queries.even_shards(spark, sf001)
+    assert any("/shards-" in file for file in rows.inputFiles())
+    texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    assert all((r["size"], r.text_crc32) == (len(texts[r.doc_id]) + 8, zlib.crc32(texts[r.doc_id])) for r in rows.collect())
