@@ -15,6 +15,10 @@ from salesboard.session import checkpoint_root
 #: A table is broadcast up to this size in memory.
 BROADCAST_BYTES = 64 << 20
 
+#: Bits of the bitmaps that screen keys before a shuffle, 32 MB in all, and bits of each of them.
+FILTER_BITS = 1 << 28
+PAGE_BITS = 1 << 15
+
 
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """What tells documents apart: id and text. Rows equal in both are one document that was delivered twice."""
@@ -53,6 +57,21 @@ def small(df: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
 
 
+def with_known_key(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key``, a hash, is among ``keys``, a cut table of distinct ones.
+
+    Where the keys are too many to broadcast, bitmaps of a fixed size drop most other rows before the shuffle.
+    """
+    if keys.count() * 40 <= BROADCAST_BYTES:
+        return df.join(F.broadcast(keys), "key")
+    slot = F.pmod("key", F.lit(FILTER_BITS))
+    page, bit = F.floor(slot / PAGE_BITS), slot % PAGE_BITS
+    pages = keys.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    likely = df.withColumn("_page", page).join(F.broadcast(pages), "_page").where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return likely.drop("_page", "_bits").join(keys, "key")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of an undirected table of links (a, b); the component is its lowest node.
 
