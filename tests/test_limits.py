@@ -1,6 +1,7 @@
 """Boards, sums and messages far from the usual size or form."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -92,3 +93,16 @@ def test_polled_targets_reach_the_sales(spark, scratch_dir):
     sale = spark.createDataFrame([(1, dt.datetime(2100, 1, 1), "7", 50.0)], "arrival_seq long, arrival_ts timestamp, seller_id string, sale_amount double")
     row = with_performance(target_asof(sale, changes)).first()
     assert (row.target_amount, row.performance) == (200.0, 25.0)
+
+
+def test_totals_group_the_windows_once(spark):
+    stored = spark.createDataFrame([], "city_name string, total_amount decimal(15,2), last_updated timestamp_ntz")
+    sales = spark.createDataFrame([("a", dt.datetime(2024, 1, 1), 0.126), ("a", dt.datetime(2024, 1, 1, 1), 2.0)], "city_name string, arrival_ts timestamp, sale_amount double")
+    stamp = F.lit("2024-01-02").cast("timestamp_ntz")
+    state = totals.upsert_city(totals.city_state_from_table(stored), sales, 30, stamp)
+    state = spark.createDataFrame(state.collect(), state.schema)
+    again = totals.upsert_city(state, sales, 30, stamp)
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(city_name#\d+, window_start#\d+", plan)) == 1
+    row = again.first()
+    assert (row.total_amount, row.open_sum, row.stamped) == (Decimal("4.26"), Decimal("4"), True)
