@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesboard.functions import codecs
 from salesboard.functions.decimals import rounded_sum, to_amount
-from salesboard.operators import totals
+from salesboard.operators import asof, totals
 from salesboard.operators.enrich import target_asof, with_performance
 from salesboard.operators.leaderboard import seller_service
 from salesboard.sinks.snapshots import read_committed_union
@@ -106,3 +106,10 @@ def test_totals_group_the_windows_once(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(city_name#\d+, window_start#\d+", plan)) == 1
     row = again.first()
     assert (row.total_amount, row.open_sum, row.stamped) == (Decimal("4.26"), Decimal("4"), True)
+
+
+def test_long_changelogs_are_not_sent_to_every_task(spark):
+    versions = spark.range(1_100_000).select(F.col("id").alias("key"), F.timestamp_seconds("id").alias("arrival_ts"), F.col("id").alias("arrival_seq"), F.col("id").alias("value"))
+    facts = versions.limit(10).select("key", "arrival_ts")
+    joined = asof.asof_join(facts, versions, "key", "key", ["value"])
+    assert "strategy=broadcast" not in joined._jdf.queryExecution().analyzed().toString()
